@@ -45,6 +45,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write when no destination is given: the checkpoint folder, else the warehouse folder.
+
+    Both are folders the cluster shares; the warehouse folder is where Spark
+    itself keeps managed tables.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def default_output(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder path under :func:`output_root` for one job run."""
+    return f"{output_root(spark)}/cauce/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/cauce/{name}-{uuid.uuid4().hex[:12]}"

@@ -51,21 +51,37 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
-
-
-def write_single_csv(df: DataFrame, target_file: str, sort_by: list[str] | None = None, options: dict | None = None) -> int:
+# Header line, quotes doubled inside quoted fields, null as an empty field, and text
+# written exactly: Spark's writer trims outer spaces unless told not to.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_single_csv(
+    df: DataFrame, target_file: str, sort_by: list[str] | None = None, options: dict | None = None, columns: list[str] | None = None
+) -> int:
     """Write ``df`` as one CSV file with a header at ``target_file``, replacing an older file.
 
+    ``columns`` picks the written columns after sorting, so the sort keys need not be written.
+
     Rows are counted by an observed metric in the same pass as the write, so the
     source is read once. One named file means one writing task; it streams rows and
     holds none of them in memory.
     """
     observation = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    single = counted.repartition(1)
-    if sort_by:
-        single = single.sortWithinPartitions(*sort_by)
+    # Sorted output: a distributed range sort, then one writer reading the sorted
+    # ranges in order. Unsorted: one exchange, so upstream work stays parallel.
+    single = counted.orderBy(*sort_by).coalesce(1) if sort_by else counted.repartition(1)
+    if columns:
+        single = single.select(*columns)
     staging = f"{target_file.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     single.write.options(**{**CSV_OPTIONS, **(options or {})}).mode("errorifexists").csv(staging)
     try:
