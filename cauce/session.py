@@ -69,3 +69,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for frames that several later steps read.
+
+    Uses a reliable checkpoint in the shared checkpoint folder; without one, a
+    parquet copy under :func:`output_root`. Either survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = default_output(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
