@@ -63,48 +63,53 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, columns: list[str], quantiles=DESCRIBE_QUANTILES) -> DataFrame:
-    """Exact percentiles with linear interpolation (the value at 0-based rank q*(n-1)).
-
-    Values are first counted per distinct value, then running counts in value
-    order give each distinct value its span of ranks; the two ranks around each
-    target are looked up by a join with a tiny broadcast table. No task ever holds
-    all values of a column.
+    """Exact percentiles with linear interpolation (the value at 0-based rank q*(n-1)), all columns in one plan.
+
+    Values are counted per (column, distinct value); running counts in (column,
+    value) order give each distinct value its span of ranks, and the two ranks
+    around each target are looked up by a join with a tiny broadcast table (one
+    row per column and quantile). The running counts come from a range-partitioned
+    numbering whose bucket key, ``ordinal * 4 + atan(value)``, never decreases
+    along the order, so no task ever holds all values of a column. The branches
+    share one shuffle of the per-value counts (Spark reuses the identical exchange).
     """
     spark = df.sparkSession
+    ordinal = {c: i for i, c in enumerate(columns)}
+    per_value = (
+        _long_values(df, columns)
+        .withColumn("_ord", F.create_map(*[x for c, i in ordinal.items() for x in (F.lit(c), F.lit(i))])[F.col("column")])
+        .groupBy("column", "_ord", "value")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    lead = F.col("_ord").cast("double") * F.lit(4.0) + F.atan(F.col("value"))
+    # One row per column, then per (column, quantile): both are broadcast.
+    n = per_value.groupBy("column", "_ord").agg(F.sum("cnt").alias("n"))
+    earlier = Window.orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    starts = n.select(F.col("column").alias("_c"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
+    running = global_running_sum(per_value, [F.col("_ord"), F.col("value")], lead, {"_cum": F.col("cnt")})
+    spans = running.join(F.broadcast(starts), F.col("column") == F.col("_c")).select(
+        "column", "value", (F.col("_cum") - F.col("_base") - F.col("cnt")).alias("_from"), (F.col("_cum") - F.col("_base")).alias("_to")
+    )
     qs = spark.createDataFrame([(name, float(q)) for name, q in quantiles], "q_name string, q double")
-    results = []
-    for c in columns:
-        per_value = (
-            df.select(F.col(c).cast("double").alias("value"))
-            .where(F.col("value").isNotNull() & ~F.isnan("value"))
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        )
-        spans = global_running_sum(per_value, [F.col("value")], F.col("value"), {"_to": F.col("cnt")}).select(
-            "value", (F.col("_to") - F.col("cnt")).alias("_from"), "_to"
-        )
-        n = per_value.agg(F.sum("cnt").alias("n"))
-        # targets holds one row per quantile: broadcast it onto the spans.
-        targets = (
-            n.crossJoin(F.broadcast(qs))
-            .withColumn("_h", F.col("q") * (F.col("n") - 1))
-            .withColumn("_lo", F.floor("_h").cast("long"))
-            .withColumn("_hi", F.ceil("_h").cast("long"))
-            .withColumn("_frac", F.col("_h") - F.col("_lo"))
-            .where(F.col("n") > 0)
-        )
-        lo = spans.join(F.broadcast(targets), (F.col("_lo") >= F.col("_from")) & (F.col("_lo") < F.col("_to"))).select(
-            "q_name", "_frac", F.col("value").alias("v_lo")
-        )
-        hi = spans.join(F.broadcast(targets.select("q_name", "_hi")), (F.col("_hi") >= F.col("_from")) & (F.col("_hi") < F.col("_to"))).select(
-            "q_name", F.col("value").alias("v_hi")
-        )
-        results.append(
-            lo.join(hi, "q_name").select(
-                F.lit(c).alias("column"), "q_name", (F.col("v_lo") + F.col("_frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v")
-            )
-        )
-    values = reduce(DataFrame.unionByName, results)
+    targets = (
+        n.crossJoin(F.broadcast(qs))
+        .withColumn("_h", F.col("q") * (F.col("n") - 1))
+        .withColumn("_lo", F.floor("_h").cast("long"))
+        .withColumn("_hi", F.ceil("_h").cast("long"))
+        .withColumn("_frac", F.col("_h") - F.col("_lo"))
+        .select(F.col("column").alias("_col"), "q_name", "_lo", "_hi", "_frac")
+    )
+
+    def in_span(rank: str) -> Column:
+        return (F.col("column") == F.col("_col")) & (F.col(rank) >= F.col("_from")) & (F.col(rank) < F.col("_to"))
+
+    lo = spans.join(F.broadcast(targets), in_span("_lo")).select("column", "q_name", "_frac", F.col("value").alias("v_lo"))
+    hi = spans.join(F.broadcast(targets.select("_col", "q_name", "_hi")), in_span("_hi")).select(
+        "column", "q_name", F.col("value").alias("v_hi")
+    )
+    values = lo.join(hi, ["column", "q_name"]).select(
+        "column", "q_name", (F.col("v_lo") + F.col("_frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v")
+    )
     return values.groupBy("column").pivot("q_name", [name for name, _ in quantiles]).agg(F.first("v"))
 
 
