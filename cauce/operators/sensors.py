@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauce.functions.coerce import normalise_label
@@ -69,3 +69,35 @@ def drop_reinserts(readings: DataFrame, content: tuple[str, ...] = ("dispositivo
     """
     kept = readings.groupBy(*content).agg(F.min("id").alias("id"))
     return kept.select(*readings.columns)
+
+
+def reading_gaps(readings: DataFrame, min_gap_seconds: int = 3_600, bucket_seconds: int = 3_600) -> DataFrame:
+    """Per normalised device, each pair of consecutive reading times further apart than ``min_gap_seconds``.
+
+    Output: device, gap_start (the earlier reading), gap_end (the next one) and
+    gap_minutes. Rows without a time are left out; equal times count once.
+
+    A window over a device's whole history would put a busy device into one task.
+    Instead the previous time is found within (device, time bucket) partitions,
+    and for the first reading of a bucket it is the last time of the device's
+    nearest earlier non-empty bucket, taken from a table with one row per
+    (device, bucket).
+    """
+    bucket_us = bucket_seconds * 1_000_000
+    times = (
+        readings.where(F.col("fecha").isNotNull())
+        .select(normalise_label(F.col("dispositivo")).alias("device"), F.col("fecha"))
+        .distinct()
+        .withColumn("_b", F.floor(F.unix_micros("fecha") / F.lit(bucket_us)).cast("long"))
+    )
+    within = times.withColumn("_prev", F.lag("fecha").over(Window.partitionBy("device", "_b").orderBy("fecha")))
+    last_per_bucket = times.groupBy("device", "_b").agg(F.max("fecha").alias("_last"))
+    carried = last_per_bucket.select(
+        F.col("device").alias("_d"), F.col("_b").alias("_bb"), F.lag("_last").over(Window.partitionBy("device").orderBy("_b")).alias("_carry")
+    )
+    joined = within.join(carried, F.col("device").eqNullSafe(F.col("_d")) & (F.col("_b") == F.col("_bb")))
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    gap_us = F.unix_micros("fecha") - F.unix_micros(prev)
+    return joined.where(prev.isNotNull() & (gap_us > F.lit(min_gap_seconds * 1_000_000))).select(
+        "device", prev.alias("gap_start"), F.col("fecha").alias("gap_end"), (gap_us / F.lit(60_000_000.0)).alias("gap_minutes")
+    )

@@ -114,3 +114,16 @@ SELECT {NORMALISED_DEVICE_SQL} AS device, date_trunc('hour', timezone('UTC', fec
   avg(CAST(temperatura AS DOUBLE)) AS temperatura_mean, avg(CAST(humedad AS DOUBLE)) AS humedad_mean
 FROM sensor_readings WHERE fecha IS NOT NULL GROUP BY 1, 2
 """
+
+
+def sensor_reading_gaps(spark: SparkSession, base: str, min_gap_minutes: int = 60) -> DataFrame:
+    """Stretches longer than ``min_gap_minutes`` in which a device sent no reading."""
+    return sensors.reading_gaps(_readings(spark, base), min_gap_seconds=min_gap_minutes * 60)
+
+
+SENSOR_READING_GAPS_SQL = f"""
+WITH r AS (SELECT DISTINCT {NORMALISED_DEVICE_SQL} AS device, fecha FROM sensor_readings WHERE fecha IS NOT NULL),
+l AS (SELECT device, fecha, lag(fecha) OVER (PARTITION BY device ORDER BY fecha) AS prev FROM r)
+SELECT device, prev AS gap_start, fecha AS gap_end, (epoch_us(fecha) - epoch_us(prev)) / 60000000.0 AS gap_minutes
+FROM l WHERE prev IS NOT NULL AND epoch_us(fecha) - epoch_us(prev) > CAST(3600 AS BIGINT) * 1000000
+"""

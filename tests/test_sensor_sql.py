@@ -15,6 +15,7 @@ CASES = [
     (sj.sensor_reinsert_dedupe, sj.SENSOR_REINSERT_DEDUPE_SQL),
     (sj.sensor_device_name_normalise, sj.SENSOR_DEVICE_NAME_NORMALISE_SQL),
     (sj.sensor_hourly_means, sj.SENSOR_HOURLY_MEANS_SQL),
+    (sj.sensor_reading_gaps, sj.SENSOR_READING_GAPS_SQL),
 ]
 
 
@@ -44,3 +45,25 @@ def test_normalised_names_ignore_case_and_padding(spark):
     )
     got = {r["dispositivo"]: r["normalised"] for r in device_names(df).collect()}
     assert got == {" Sensor_Galpón ": "sensor_galpón", "SENSOR_GALPÓN": "sensor_galpón", "sensor galpón": "sensor galpón", None: None}
+
+
+def test_gaps_cross_bucket_edges_and_skip_equal_times(spark):
+    import datetime
+
+    from cauce.operators.sensors import reading_gaps
+
+    t0 = datetime.datetime(2025, 1, 1, 0, 0, 0)
+    rows = [
+        (1, "a", t0),
+        (2, "a", t0),  # same instant: counts once
+        (3, "a", t0 + datetime.timedelta(minutes=30)),
+        (4, "a", t0 + datetime.timedelta(hours=5, minutes=1)),  # several empty buckets before it
+        (5, " A ", t0 + datetime.timedelta(hours=5, minutes=50)),  # same device after normalising
+        (6, "b", t0 + datetime.timedelta(hours=2)),
+        (7, None, t0),
+        (8, None, t0 + datetime.timedelta(hours=3)),
+        (9, "b", None),
+    ]
+    readings = spark.createDataFrame(rows, "id bigint, dispositivo string, fecha timestamp")
+    got = {(r["device"], r["gap_minutes"]) for r in reading_gaps(readings, min_gap_seconds=3600).collect()}
+    assert got == {("a", 271.0), (None, 180.0)}
