@@ -244,6 +244,33 @@ FROM payments WHERE event_ts IS NOT NULL
 """
 
 
+# Trailing windows of the payer velocity features: (column, window seconds, bucket seconds).
+VELOCITY_WINDOWS = (("tx_count_1h", 3_600, 3_600), ("tx_count_24h", 86_400, 3_600), ("tx_count_7d", 604_800, 86_400))
+
+
+def payments_user_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """Payments by the same payer in the last hour, day and week up to and including each payment.
+
+    Each count is a skew-safe trailing count (partitioned by payer and time bucket),
+    so a payer with a large share of all payments is spread over many tasks.
+    """
+    rows = read_table(spark, base, "payments").select("event_id", "user_id", "event_ts")
+    for out, window_seconds, bucket_seconds in VELOCITY_WINDOWS:
+        rows = rolling.trailing_count(
+            rows, key="user_id", ts="event_ts", out=out, window_seconds=window_seconds, bucket_seconds=bucket_seconds
+        )
+    return rows
+
+
+PAYMENTS_USER_VELOCITY_SQL = """
+SELECT event_id, user_id, event_ts,
+  count(*) OVER (PARTITION BY user_id ORDER BY event_ts RANGE BETWEEN INTERVAL 1 HOURS PRECEDING AND CURRENT ROW) AS tx_count_1h,
+  count(*) OVER (PARTITION BY user_id ORDER BY event_ts RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS tx_count_24h,
+  count(*) OVER (PARTITION BY user_id ORDER BY event_ts RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW) AS tx_count_7d
+FROM payments WHERE event_ts IS NOT NULL
+"""
+
+
 def with_temporal_split(typed: DataFrame) -> DataFrame:
     """Typed payments plus 'split': the earliest 80 % by (time nulls first, event_id, status) train."""
     return splits.temporal_split(typed, time_order(), F.unix_micros("event_ts"))
