@@ -271,6 +271,33 @@ FROM payments WHERE event_ts IS NOT NULL
 """
 
 
+def payments_user_amount_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of the payer's typed amounts in the last hour, day and week up to and including each payment.
+
+    Missing or unparsable amounts add nothing. Same skew-safe bucketing as the counts.
+    """
+    rows = typed_payments(spark, base).select("event_id", "user_id", "event_ts", "amount")
+    keep = ["event_id", "user_id", "event_ts", "amount"]
+    for out, window_seconds, bucket_seconds in VELOCITY_WINDOWS:
+        name = out.replace("tx_count", "amount_sum")
+        rows = rolling.trailing_sum(
+            rows, key="user_id", ts="event_ts", value="amount", out=name,
+            window_seconds=window_seconds, bucket_seconds=bucket_seconds, keep=keep,
+        )
+        keep = keep + [name]
+    return rows.drop("amount")
+
+
+PAYMENTS_USER_AMOUNT_VELOCITY_SQL = _typed_cte(
+    """SELECT event_id, user_id, event_ts,
+  sum(coalesce(amount, 0)) OVER (PARTITION BY user_id ORDER BY event_ts RANGE BETWEEN INTERVAL 1 HOURS PRECEDING AND CURRENT ROW) AS amount_sum_1h,
+  sum(coalesce(amount, 0)) OVER (PARTITION BY user_id ORDER BY event_ts RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS amount_sum_24h,
+  sum(coalesce(amount, 0)) OVER (PARTITION BY user_id ORDER BY event_ts RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW) AS amount_sum_7d
+FROM p WHERE event_ts IS NOT NULL
+"""
+)
+
+
 def with_temporal_split(typed: DataFrame) -> DataFrame:
     """Typed payments plus 'split': the earliest 80 % by (time nulls first, event_id, status) train."""
     return splits.temporal_split(typed, time_order(), F.unix_micros("event_ts"))

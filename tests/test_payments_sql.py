@@ -21,6 +21,7 @@ CASES = [
     (pj.payments_class_counts, pj.PAYMENTS_CLASS_COUNTS_SQL),
     (pj.user_rolling_24h_count, pj.USER_ROLLING_24H_COUNT_SQL),
     (pj.payments_user_velocity, pj.PAYMENTS_USER_VELOCITY_SQL),
+    (pj.payments_user_amount_velocity, pj.PAYMENTS_USER_AMOUNT_VELOCITY_SQL),
     (pj.temporal_train_test_split, pj.TEMPORAL_TRAIN_TEST_SPLIT_SQL),
     (pj.risk_score_cumulative_counts, pj.RISK_SCORE_CUMULATIVE_COUNTS_SQL),
     (pj.risk_score_roc_auc, pj.RISK_SCORE_ROC_AUC_SQL),
