@@ -202,9 +202,3 @@ def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """The frame's columns in order: 1-based position, name, Spark type name and declared nullability."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "pos int, name string, type string, nullable boolean")
-
-
-def domain_violations(df: DataFrame, column: str, allowed: tuple[str, ...]) -> DataFrame:
-    """Distinct values outside ``allowed`` (exact comparison) with their row counts; null passes."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & ~c.isin(*allowed)).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
