@@ -33,10 +33,13 @@ from cauce.llm.batches import BYTE_CODES, mix, save, substring_hashes, text_byte
 from cauce.sources.tables import read_table
 
 LENGTH = 100
-ANCHOR = 24
+#: Bytes in an anchor: 32 and a smaller power of two. Longer ones repeat less often by chance, shorter ones are fewer.
+ANCHOR = 36
+#: Distances from the anchor that travel together.
+BLOCK = 32
 #: Suffix starts per pass; with their positions in the low bits, hashes keep the other 44.
 PIECE = 1 << 20
-MULTIPLIERS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+MULTIPLIERS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STRETCHES = "anchor long, stretch long, doc_id long, start long, lead int, n int"
 
 
@@ -48,7 +51,8 @@ def _anchor_positions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         h = by_width[width]
         by_width[2 * width] = h[:-width] * multiplier + h[width:]
         width *= 2
-    hashes = mix(by_width[16][: len(data) - ANCHOR + 1] * MULTIPLIERS[0] + by_width[8][16 : len(data) - 7])
+    rest = ANCHOR - width
+    hashes = mix(by_width[width][: len(data) - ANCHOR + 1] * MULTIPLIERS[0] + by_width[rest][width : len(data) - rest + 1])
     low = np.uint64(PIECE * 2 - 1)
     least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     windows, span = LENGTH - ANCHOR + 1, 1
@@ -95,7 +99,7 @@ def _emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans ``(doc_id, from, to)`` in bytes, possibly overlapping, of every string that also starts earlier."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    texts = docs.select("doc_id", "text")
     position = ["doc_id", "start"]
     same = Window.partitionBy("anchor", "stretch")
     anchored = (
@@ -107,15 +111,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     found = save(anchored, "stretches")
     whole = found.where("later").select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("n") + LENGTH - 1).alias("to"))
-    # One suffix per row. Equal suffixes lie equally far from their anchor, which splits the rows of a hot anchor.
-    suffixes = (
+    # Equal suffixes lie equally far before their anchor. So a stretch is dealt out in blocks of
+    # distances, which splits the rows of a hot anchor, and taken apart only where it arrives.
+    lead, last = F.col("lead"), F.col("lead") - F.col("n") + 1
+    blocks = (
         found.where("NOT later")
-        .join(texts.select("doc_id", F.col("text").cast("binary").alias("bytes")), "doc_id")
-        .select("anchor", "doc_id", "start", "lead", F.substring("bytes", F.col("start").cast("int") + 1, F.col("n") + LENGTH - 1).alias("bytes"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
-        .select("anchor", F.floor((F.col("lead") - F.col("i")) / 8).alias("distance"), "doc_id", (F.col("start") + F.col("i")).alias("start"), F.substring("bytes", F.col("i") + 1, F.lit(LENGTH)).alias("suffix"))
-        .repartition("anchor", "distance")
+        .join(texts, "doc_id")
+        .select("anchor", "doc_id", "start", "lead", "n", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("n") + LENGTH - 1).alias("bytes"))
+        .select("*", F.explode(F.sequence(F.floor(last / BLOCK), F.floor(lead / BLOCK))).alias("block"))
+        .select("*", (lead - F.least(lead, F.col("block") * BLOCK + BLOCK - 1)).cast("int").alias("first"), (lead - F.greatest(last, F.col("block") * BLOCK)).cast("int").alias("end"))
+        .select("anchor", "block", "doc_id", (F.col("start") + F.col("first")).alias("start"), (lead - F.col("first")).alias("lead"), F.expr(f"substring(bytes, first + 1, end - first + {LENGTH})").alias("bytes"))
+        .repartition("anchor", "block")
     )
-    in_order = Window.partitionBy("anchor", "distance", "suffix").orderBy(*position)
+    suffixes = blocks.select("*", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("i")).select(
+        "anchor", "block", (F.col("lead") - F.col("i")).alias("distance"), F.substring("bytes", F.col("i") + 1, F.lit(LENGTH)).alias("suffix"), "doc_id", (F.col("start") + F.col("i")).alias("start")
+    )
+    in_order = Window.partitionBy("anchor", "block", "distance", "suffix").orderBy(*position)
     copies = suffixes.withColumn("place", F.rank().over(in_order)).where("place > 1")
     return whole.unionByName(copies.select("doc_id", F.col("start").alias("from"), (F.col("start") + LENGTH).alias("to")))
 
@@ -134,10 +145,19 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    return packed.join(spans, "doc_id", "left")
+def _with_spans(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add the spans of every document in a new column, and say how it is called.
+
+    Texts are dealt out by identifier twice, to look at suffixes and to cut; both
+    times as the same columns, so that Spark can do with one exchange.
+    """
+    name = "spans"
+    while name in docs.columns:
+        name += "_"
+    known = docs.where("doc_id IS NOT NULL")
+    spans = repeated_spans(known).groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias(name))
+    unknown = docs.where("doc_id IS NULL").withColumn(name, F.lit(None).cast(spans.schema[name].dataType))
+    return known.join(spans, "doc_id", "left").select(*docs.columns, name).unionByName(unknown), name
 
 
 def _spans_of(column: pa.Array) -> Iterator[list[tuple[int, int]]]:
@@ -158,15 +178,6 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text"), _spans_of(batch.column("spans")), strict=True):
-            text = text.as_py()
-            texts.append(_cut(text.encode(), spans)[0].decode(errors="ignore") if spans and text else text)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "kept"])
-
-
 def measure_repeats(docs: DataFrame) -> DataFrame:
     """Per document: bytes, bytes removed as later copies, maximal removed runs, and the SHA-256 of the rest.
 
@@ -174,7 +185,8 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     document given twice and do not remove each other; documents without an
     identifier stay whole.
     """
-    return _with_spans(docs.select("doc_id", "text")).select("doc_id", "row.text", "spans").mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    joined, _ = _with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return joined.mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -182,10 +194,24 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     A character that a cut would split goes as a whole. Texts without repeats stay as they were.
     """
-    joined = _with_spans(docs).select("row", "row.text", "spans")
-    cut = joined.mapInArrow(_cut_texts, joined.select("row", F.col("text").alias("kept")).schema)
-    values = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    return cut.select(*[values.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    joined, name = _with_spans(docs)
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {c: batch.column(c) for c in names}
+            texts = columns["text"].to_pylist()
+            lengths = columns["n_chars"].to_pylist() if "n_chars" in columns else texts[:]
+            for i, spans in enumerate(_spans_of(batch.column(name))):
+                if spans and texts[i]:
+                    texts[i] = _cut(texts[i].encode(), spans)[0].decode(errors="ignore")
+                    lengths[i] = len(texts[i])
+            columns["text"] = pa.array(texts, columns["text"].type)
+            if "n_chars" in columns:
+                columns["n_chars"] = pa.array(lengths, columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return joined.mapInArrow(cut, docs.schema)
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
