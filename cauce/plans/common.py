@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import json
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.operators.payments import normalise_payments
 from cauce.sources.tables import read_table
 
-log = logging.getLogger("cauce")
-
 
 def report(job: str, **figures) -> dict:
-    """Log the figures a job reports (counts, schema) as one JSON line and return them."""
-    log.info("%s %s", job, json.dumps(figures, default=str, sort_keys=True))
+    """Print the figures a job reports (counts, schema) as one JSON line and return them."""
+    print(job, json.dumps(figures, default=str, sort_keys=True), flush=True)
     return figures
 
 

@@ -45,21 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where jobs write when no destination is given: the checkpoint folder, else the warehouse folder.
-
-    Both are folders the cluster shares; the warehouse folder is where Spark
-    itself keeps managed tables.
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+def shared_root(spark: SparkSession) -> str:
+    """The folder above the session's own: outputs there are found again by the next session."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return configured.rstrip("/") if configured else checkpoint_root(spark).rsplit("/", 1)[0]
 
 
 def default_output(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under :func:`output_root` for one job run."""
-    return f"{output_root(spark)}/cauce/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder path under :func:`checkpoint_root` for one job run."""
+    return f"{checkpoint_root(spark)}/cauce/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -75,7 +69,7 @@ def materialize(df):
     """Compute ``df`` once and cut its lineage, for frames that several later steps read.
 
     Uses a reliable checkpoint in the shared checkpoint folder; without one, a
-    parquet copy under :func:`output_root`. Either survives the loss of an executor.
+    parquet copy under the shared folder. Either survives the loss of an executor.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():

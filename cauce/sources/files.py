@@ -76,10 +76,11 @@ def write_single_csv(
     holds none of them in memory.
     """
     observation = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     # Sorted output: a distributed range sort, then one writer reading the sorted
     # ranges in order. Unsorted: one exchange, so upstream work stays parallel.
-    single = counted.orderBy(*sort_by).coalesce(1) if sort_by else counted.repartition(1)
+    # Rows are counted above the sort: its sampling pass reads what lies below once more.
+    single = df.orderBy(*sort_by).coalesce(1) if sort_by else df.repartition(1)
+    single = single.observe(observation, F.count(F.lit(1)).alias("rows"))
     if columns:
         single = single.select(*columns)
     staging = f"{target_file.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
