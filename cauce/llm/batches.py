@@ -104,8 +104,8 @@ def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for x in lists for i in x), np.uint32, int(offsets[-1])), offsets
 
 
-#: Latin letters, then punctuation that neither begins a contraction nor a special token.
-PLAIN_WORD = "^(?P<stem>[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)(?P<tail>[!-&(-/:;=-@\\[-`{-~]*)$"
+#: Latin letters, with the space before them if it belongs to the word, then punctuation that neither begins a contraction nor a special token.
+PLAIN_WORD = "^(?P<stem> ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)(?P<tail>[!-&(-/:;=-@\\[-`{-~]*)$"
 
 
 class WordParts:

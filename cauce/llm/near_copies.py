@@ -9,8 +9,8 @@
 3. Verification compares shingle sets with a few leaders of each bucket, not all
    pairs. What no leader covers goes on to another round with more leaders.
    Jaccard distance obeys the triangle inequality, so a link that leaders hide can
-   only lie between a document they cover and one almost as near; those pairs are
-   compared too. Within the buckets, no link between classes is lost.
+   only lie between a document they cover and one almost as near; those are
+   compared too where they share what the leader lacks. Within the buckets, no link between classes is lost.
 4. Linked documents form classes; the smallest identifier stands for its class.
 
 Texts with the same sequence of words are one document throughout.
@@ -108,14 +108,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add the Jaccard similarity of their shingle sets to pairs ``(a, b)``."""
+def _with_shingles(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add the shingle sets ``one`` and ``other`` to pairs ``(a, b)``."""
     sets = sketches.select("doc_id", "shingles")
     left, right = sets.alias("left"), sets.alias("right")
     one = pairs.join(left, F.col("a") == F.col("left.doc_id")).select("a", "b", F.col("left.shingles").alias("one"))
-    both = one.join(right, F.col("b") == F.col("right.doc_id")).select("a", "b", "one", F.col("right.shingles").alias("other"))
-    shared = F.size(F.array_intersect("one", "other"))
-    return both.select("a", "b", (shared / (F.size("one") + F.size("other") - shared)).alias("similarity"))
+    return one.join(right, F.col("b") == F.col("right.doc_id")).select("a", "b", "one", F.col("right.shingles").alias("other"))
+
+
+def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add to pairs ``(a, b)`` their Jaccard similarity, the size of b's shingle set and how much of it a lacks."""
+    counted = _with_shingles(pairs, sketches).select("a", "b", F.size("one").alias("n"), F.size("other").alias("size"), F.size(F.array_intersect("one", "other")).alias("shared"))
+    return counted.select("a", "b", (F.col("shared") / (F.col("n") + F.col("size") - F.col("shared"))).alias("similarity"), "size", (F.col("size") - F.col("shared")).alias("own"))
 
 
 def verified_links(sketches: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def verified_links(sketches: DataFrame) -> DataFrame:
         near = waiting.join(chosen, "bucket").where("leader < doc_id")
         pairs = near.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
         compared = save(_compare(pairs, sketches), "compared")
-        near = save(near.join(compared, (F.col("leader") == F.col("a")) & (F.col("doc_id") == F.col("b"))).where("similarity >= 2 * %s - 1" % SIMILARITY).select("bucket", "leader", "doc_id", "similarity"), "near")
+        near = save(near.join(compared, (F.col("leader") == F.col("a")) & (F.col("doc_id") == F.col("b"))).where("similarity >= 2 * %s - 1" % SIMILARITY).select("bucket", "leader", "doc_id", "similarity", "size", "own"), "near")
         tested = near if tested is None else tested.unionByName(near)
         settled = near.where(F.col("similarity") >= SIMILARITY).select("bucket", "doc_id").unionByName(chosen.select("bucket", F.col("leader").alias("doc_id")))
         left = waiting.join(settled, ["bucket", "doc_id"], "left_anti")
@@ -150,14 +154,30 @@ def verified_links(sketches: DataFrame) -> DataFrame:
 
 
 def _hidden_links(tested: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links between a document that a leader covers and one it almost covers, where no other link joins their classes."""
+    """Links between a document x that a leader covers and one it almost covers, y, where no other link joins their classes.
+
+    Let y have ``own`` shingles that the leader lacks. If x has none of them either,
+    the two share at most ``size(y) - own`` of at least ``size(x) + own`` shingles.
+    So x is much smaller than y, or both hold a shingle that the leader lacks; only
+    such pairs are compared.
+    """
     classes = components(links)
     placed = tested.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    outside = placed.where(F.col("similarity") < SIMILARITY)
     home = classes.select(F.col("node").alias("leader"), F.col("component").alias("home"))
-    outside = outside.join(home, "leader").where("component <> home").select("bucket", "leader", F.col("doc_id").alias("a"), F.col("component").alias("other"), F.col("similarity").alias("far"))
-    covered = placed.where(F.col("similarity") >= SIMILARITY)
-    pairs = outside.join(covered, ["bucket", "leader"]).where(F.col("similarity") <= F.col("far") + 1 - SIMILARITY).select("a", F.col("doc_id").alias("b")).distinct()
+    almost = placed.where(F.col("similarity") < SIMILARITY).join(home, "leader").where("component <> home")
+    almost = save(almost.select("leader", F.col("doc_id").alias("y"), "size", "own").distinct(), "almost")
+    if almost.isEmpty():
+        return links.where("false")
+    covered = placed.where(F.col("similarity") >= SIMILARITY).select("leader", F.col("doc_id").alias("x"), F.col("size").alias("x_size")).distinct()
+    smaller = almost.join(covered, (almost["leader"] == covered["leader"]) & (F.col("size") - F.col("own") >= SIMILARITY * (F.col("x_size") + F.col("own")))).select("x", "y")
+
+    def lacking(rows: DataFrame, name: str) -> DataFrame:
+        both = _with_shingles(rows.select(F.col("leader").alias("a"), F.col(name).alias("b")), sketches)
+        return both.select(F.col("a").alias("leader"), F.col("b").alias(name), F.explode(F.array_except("other", "one")).alias("shingle"))
+
+    beside = covered.join(almost.select("leader").distinct(), "leader", "left_semi")
+    sharing = lacking(almost, "y").join(lacking(beside, "x"), ["leader", "shingle"]).select("x", "y")
+    pairs = smaller.unionByName(sharing).distinct().select(F.col("x").alias("a"), F.col("y").alias("b"))
     return _compare(pairs, sketches).where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 

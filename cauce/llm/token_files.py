@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cauce.llm.batches import WordParts, flat, gather, strings, text_slices
-from cauce.llm.bpe import SLICE_BYTES, tokenizer_file
+from cauce.llm.bpe import tokenizer_file
 from cauce.session import scratch_path
 from cauce.sources.tables import read_table
 
 MAGIC = b"tokens01"
 END_ID = 2
+SLICE_BYTES = 8 << 20
 DICTIONARY_BYTES = 64 << 10
 #: Documents that the dictionary is trained on; it changes the size of the files only.
 SAMPLE_DOCUMENTS = 1000
@@ -107,7 +108,9 @@ def write_tokens(docs: DataFrame, folder: str, path: str) -> DataFrame:
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        shared.precompute_compress(level=3)  # else every document digests the dictionary anew
+        compressor = zstandard.ZstdCompressor(dict_data=shared)
         store, root = fs.FileSystem.from_uri(folder)
         name, start, out = f"{uuid.uuid4().hex}.tokens", 0, None
         try:
