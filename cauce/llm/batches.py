@@ -35,6 +35,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             end = max(start + 1, int(np.searchsorted(total, before + max_bytes, "right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # workers wait for their next task with what they hold
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer, models
 from cauce.llm.batches import WordParts, flat, gather, strings, text_bytes, text_slices, word_codes
 from cauce.sources.tables import read_table
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def tokenizer_file(name: str) -> str:

@@ -35,7 +35,7 @@ from cauce.sources.tables import read_table
 
 MAGIC = b"tokens01"
 END_ID = 2
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 #: Documents that the dictionary is trained on; it changes the size of the files only.
 SAMPLE_DOCUMENTS = 1000
