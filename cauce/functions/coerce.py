@@ -60,7 +60,7 @@ def normalise_label(col: Column) -> Column:
 
 def iso_text(ts: Column) -> Column:
     """Timestamp to ISO text without zone; the fraction appears only when it is non-zero."""
-    micros = F.unix_micros(ts) % F.lit(1_000_000)
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     base = F.date_format(ts, ISO_SECONDS_PATTERN)
     fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.when(ts.isNotNull(), F.concat(base, fraction))

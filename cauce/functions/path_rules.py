@@ -26,7 +26,7 @@ PLACEHOLDER_EXEMPT_PATH = ".env.template"
 
 def glob_to_regex(pattern: str) -> str:
     """Whole-string regex for a glob whose only wildcard is '*'."""
-    return "(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
+    return "(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + r"\z"
 
 
 def rule_regex(patterns: tuple[str, ...]) -> str:

@@ -45,12 +45,14 @@ def envelope_file_stream(spark: SparkSession, path: str, max_files_per_trigger:
     """Parquet copies of record envelopes as a stream; ``path`` is a folder or a file glob.
 
     New files under the path are picked up by later runs; files already
-    processed are remembered in the checkpoint and never read twice.
+    processed are remembered in the checkpoint and never read twice. Copies may
+    overlap: the checkpoint also remembers each record's place in the topic, so
+    that a record in a second file is left out.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).dropDuplicates(["topic", "partition", "offset"])
 
 
 def landed_rows(envelope: DataFrame, topic: str) -> DataFrame:
