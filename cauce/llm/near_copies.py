@@ -10,7 +10,7 @@
    pairs. What no leader covers goes on to another round with more leaders.
    Jaccard distance obeys the triangle inequality, so a link that leaders hide can
    only lie between a document they cover and one almost as near; those are
-   compared too where they share what the leader lacks. Within the buckets, no link between classes is lost.
+   compared too where both differ from the leader in the same shingles. Within the buckets, no link between classes is lost.
 4. Linked documents form classes; the smallest identifier stands for its class.
 
 Texts with the same sequence of words are one document throughout.
@@ -31,8 +31,11 @@ from cauce.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
+#: Two sets of this similarity differ in this share of their summed sizes.
+SPREAD = (1 - SIMILARITY) / (1 + SIMILARITY)
 BANDS, ROWS = 20, 5
-SKETCH = "doc_id long, words_key binary, bands array<long>, shingles array<int>"
+PARITY_BITS = 512
+SKETCH = "doc_id long, words_key binary, bands array<long>, parity array<long>, shingles array<int>"
 
 
 def shingle_hashes(codes: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +82,13 @@ def signatures(shingles: np.ndarray, document: np.ndarray, weights: np.ndarray,
     return winner.reshape(documents, registers)
 
 
+def parities(shingles: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+    """For every document, bits that tell whether an odd number of its shingles falls on them."""
+    cell = document * PARITY_BITS + (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=documents * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         codes, offsets, words = word_codes(part.column("text"))
@@ -97,14 +107,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(mix(hashes[codes] + np.uint64(k)) + place), dtype=np.uint64)])
             keys[:, k] = sums[offsets[1:]] - sums[offsets[:-1]]
         edges = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
+        parts = PARITY_BITS // 64
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("doc_id"),
                 pa.array([k.tobytes() for k in keys], pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)),
+                pa.ListArray.from_arrays(np.arange(0, n * parts + 1, parts, dtype=np.int32), parities(shingles, owner, n)),
                 pa.ListArray.from_arrays(edges, (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             ],
-            ["doc_id", "words_key", "bands", "shingles"],
+            ["doc_id", "words_key", "bands", "parity", "shingles"],
         )
 
 
@@ -117,9 +129,9 @@ def _with_shingles(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add to pairs ``(a, b)`` their Jaccard similarity, the size of b's shingle set and how much of it a lacks."""
+    """Add to pairs ``(a, b)`` their Jaccard similarity."""
     counted = _with_shingles(pairs, sketches).select("a", "b", F.size("one").alias("n"), F.size("other").alias("size"), F.size(F.array_intersect("one", "other")).alias("shared"))
-    return counted.select("a", "b", (F.col("shared") / (F.col("n") + F.col("size") - F.col("shared"))).alias("similarity"), "size", (F.col("size") - F.col("shared")).alias("own"))
+    return counted.select("a", "b", (F.col("shared") / (F.col("n") + F.col("size") - F.col("shared"))).alias("similarity"))
 
 
 def verified_links(sketches: DataFrame) -> DataFrame:
@@ -140,7 +152,7 @@ def verified_links(sketches: DataFrame) -> DataFrame:
         near = waiting.join(chosen, "bucket").where("leader < doc_id")
         pairs = near.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
         compared = save(_compare(pairs, sketches), "compared")
-        near = save(near.join(compared, (F.col("leader") == F.col("a")) & (F.col("doc_id") == F.col("b"))).where("similarity >= 2 * %s - 1" % SIMILARITY).select("bucket", "leader", "doc_id", "similarity", "size", "own"), "near")
+        near = save(near.join(compared, (F.col("leader") == F.col("a")) & (F.col("doc_id") == F.col("b"))).where("similarity >= 2 * %s - 1" % SIMILARITY).select("bucket", "leader", "doc_id", "similarity"), "near")
         tested = near if tested is None else tested.unionByName(near)
         settled = near.where(F.col("similarity") >= SIMILARITY).select("bucket", "doc_id").unionByName(chosen.select("bucket", F.col("leader").alias("doc_id")))
         left = waiting.join(settled, ["bucket", "doc_id"], "left_anti")
@@ -156,28 +168,36 @@ def verified_links(sketches: DataFrame) -> DataFrame:
 def _hidden_links(tested: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links between a document x that a leader covers and one it almost covers, y, where no other link joins their classes.
 
-    Let y have ``own`` shingles that the leader lacks. If x has none of them either,
-    the two share at most ``size(y) - own`` of at least ``size(x) + own`` shingles.
-    So x is much smaller than y, or both hold a shingle that the leader lacks; only
-    such pairs are compared.
+    Call a shingle changed if just one of a document and its leader holds it. Two
+    sets are near copies when at most ``SPREAD`` of their summed sizes differs. It
+    follows that y shares more than ``(1 - SPREAD) / 2`` of x's changed shingles, so
+    any larger rest of them holds a shared one, and x is looked up by that rest alone.
+    The parity bits of two sets differ in no more places than the sets themselves,
+    which rules out most pairs inside the join, before they are compared in full.
     """
     classes = components(links)
     placed = tested.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     home = classes.select(F.col("node").alias("leader"), F.col("component").alias("home"))
     almost = placed.where(F.col("similarity") < SIMILARITY).join(home, "leader").where("component <> home")
-    almost = save(almost.select("leader", F.col("doc_id").alias("y"), "size", "own").distinct(), "almost")
+    almost = save(almost.select("leader", "doc_id").distinct(), "almost")
     if almost.isEmpty():
         return links.where("false")
-    covered = placed.where(F.col("similarity") >= SIMILARITY).select("leader", F.col("doc_id").alias("x"), F.col("size").alias("x_size")).distinct()
-    smaller = almost.join(covered, (almost["leader"] == covered["leader"]) & (F.col("size") - F.col("own") >= SIMILARITY * (F.col("x_size") + F.col("own")))).select("x", "y")
-
-    def lacking(rows: DataFrame, name: str) -> DataFrame:
-        both = _with_shingles(rows.select(F.col("leader").alias("a"), F.col(name).alias("b")), sketches)
-        return both.select(F.col("a").alias("leader"), F.col("b").alias(name), F.explode(F.array_except("other", "one")).alias("shingle"))
-
+    covered = placed.where(F.col("similarity") >= SIMILARITY).select("leader", "doc_id").distinct()
     beside = covered.join(almost.select("leader").distinct(), "leader", "left_semi")
-    sharing = lacking(almost, "y").join(lacking(beside, "x"), ["leader", "shingle"]).select("x", "y")
-    pairs = smaller.unionByName(sharing).distinct().select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+    def changed(rows: DataFrame, share: float) -> DataFrame:
+        """One row per changed shingle, for the given share of them; those that the leader lacks are rarer and come first."""
+        both = _with_shingles(rows.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")), sketches)
+        shingles = both.select("a", "b", F.size("other").alias("size"), F.concat(F.array_except("other", "one"), F.array_except("one", "other")).alias("changed"))
+        some = F.slice("changed", F.lit(1), F.size("changed") - F.floor(F.size("changed") * (1 - share)).cast("int"))
+        bits = sketches.select(F.col("doc_id").alias("b"), "parity")
+        return shingles.select("a", "b", "size", some.alias("changed")).join(bits, "b").select("a", "b", "size", "parity", F.explode("changed").alias("shingle"))
+
+    x, y = changed(beside, (1 + SPREAD) / 2).alias("x"), changed(almost, 1.0).alias("y")
+    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    may_link = apart <= SPREAD * (F.col("x.size") + F.col("y.size")) + 1e-6
+    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & may_link)
+    pairs = pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
     return _compare(pairs, sketches).where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
