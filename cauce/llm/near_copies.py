@@ -7,10 +7,10 @@
    next arrival is later than all registers, so most send one or two.
 2. Banding puts documents that agree in a whole band of registers in one bucket.
 3. Verification compares shingle sets with a few leaders of each bucket, not all
-   pairs. What no leader covers goes on to another round with more leaders.
-   Jaccard distance obeys the triangle inequality, so a link that leaders hide can
-   only lie between a document they cover and one almost as near; those are
-   compared too where both differ from the leader in the same shingles. Within the buckets, no link between classes is lost.
+   pairs. What no leader covers goes on to another round with more leaders. Links
+   that leaders hide are then sought between the classes that share a bucket.
+   Parity bits of the sets rule out most pairs inside the join, so only likely
+   ones are compared in full. Within the buckets, no link between classes is lost.
 4. Linked documents form classes; the smallest identifier stands for its class.
 
 Texts with the same sequence of words are one document throughout.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauce.llm.batches import mix, save, text_slices, word_codes, word_hashes
@@ -120,18 +120,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _with_shingles(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add the shingle sets ``one`` and ``other`` to pairs ``(a, b)``."""
-    sets = sketches.select("doc_id", "shingles")
-    left, right = sets.alias("left"), sets.alias("right")
-    one = pairs.join(left, F.col("a") == F.col("left.doc_id")).select("a", "b", F.col("left.shingles").alias("one"))
-    return one.join(right, F.col("b") == F.col("right.doc_id")).select("a", "b", "one", F.col("right.shingles").alias("other"))
+def _may_link(x: str, y: str) -> Column:
+    """Whether two documents can be near copies: sets differ in at least as many shingles as their parity bits do."""
+    apart = sum((F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (apart <= SPREAD * (sizes[0] + sizes[1]) + 1e-6)
 
 
-def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add to pairs ``(a, b)`` their Jaccard similarity."""
-    counted = _with_shingles(pairs, sketches).select("a", "b", F.size("one").alias("n"), F.size("other").alias("size"), F.size(F.array_intersect("one", "other")).alias("shared"))
-    return counted.select("a", "b", (F.col("shared") / (F.col("n") + F.col("size") - F.col("shared"))).alias("similarity"))
+def _near_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of the distinct pairs ``(a, b)`` whose shingle sets are as similar as near copies."""
+    sets = sketches.select("doc_id", "shingles")
+    one = pairs.join(sets, F.col("a") == F.col("doc_id")).select("a", "b", F.col("shingles").alias("one"))
+    both = one.join(sets, F.col("b") == F.col("doc_id")).select("a", "b", F.size("one").alias("n"), F.size("shingles").alias("m"), F.size(F.array_intersect("one", "shingles")).alias("shared"))
+    return both.where(F.col("shared") / (F.col("n") + F.col("m") - F.col("shared")) >= SIMILARITY).select("a", "b").distinct()
 
 
 def verified_links(sketches: DataFrame) -> DataFrame:
@@ -144,61 +145,37 @@ def verified_links(sketches: DataFrame) -> DataFrame:
         .select("bucket", "doc_id")
     )
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    waiting = save(members.join(crowded, "bucket"), "buckets")
-    tested, leaders = None, 1
+    bounds = sketches.select("doc_id", "parity", F.size("shingles").alias("size"))
+    members = waiting = save(members.join(crowded, "bucket").join(bounds, "doc_id"), "buckets")
+    links, leaders = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false"), 1
     while not waiting.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-        chosen = waiting.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("doc_id").alias("leader"))
-        near = waiting.join(chosen, "bucket").where("leader < doc_id")
-        pairs = near.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-        compared = save(_compare(pairs, sketches), "compared")
-        near = save(near.join(compared, (F.col("leader") == F.col("a")) & (F.col("doc_id") == F.col("b"))).where("similarity >= 2 * %s - 1" % SIMILARITY).select("bucket", "leader", "doc_id", "similarity"), "near")
-        tested = near if tested is None else tested.unionByName(near)
-        settled = near.where(F.col("similarity") >= SIMILARITY).select("bucket", "doc_id").unionByName(chosen.select("bucket", F.col("leader").alias("doc_id")))
+        chosen = waiting.withColumn("rank", rank).where(F.col("rank") <= leaders).drop("rank")
+        beside = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id")) & _may_link("x", "y")
+        near = save(chosen.alias("x").join(waiting.alias("y"), beside).select("x.bucket", F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "near")
+        found = save(_near_pairs(near.select("a", "b").distinct(), sketches), "found")
+        links = links.unionByName(found)
+        settled = near.join(found, ["a", "b"]).select("bucket", F.col("b").alias("doc_id")).unionByName(chosen.select("bucket", "doc_id"))
         left = waiting.join(settled, ["bucket", "doc_id"], "left_anti")
         crowded = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         waiting = save(left.join(crowded, "bucket"), "buckets")
         leaders *= 4
-    if tested is None:
-        return members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
-    links = tested.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    return links.unionByName(_hidden_links(tested, links, sketches))
+    return links.unionByName(_links_between_classes(members, links, sketches))
 
 
-def _hidden_links(tested: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links between a document x that a leader covers and one it almost covers, y, where no other link joins their classes.
+def _links_between_classes(members: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links that the leaders hide: between documents of one bucket that other links leave in different classes.
 
-    Call a shingle changed if just one of a document and its leader holds it. Two
-    sets are near copies when at most ``SPREAD`` of their summed sizes differs. It
-    follows that y shares more than ``(1 - SPREAD) / 2`` of x's changed shingles, so
-    any larger rest of them holds a shared one, and x is looked up by that rest alone.
-    The parity bits of two sets differ in no more places than the sets themselves,
-    which rules out most pairs inside the join, before they are compared in full.
+    At least one end of such a link lies outside the bucket's largest class, so the
+    many documents of one class are not compared with each other.
     """
-    classes = components(links)
-    placed = tested.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    home = classes.select(F.col("node").alias("leader"), F.col("component").alias("home"))
-    almost = placed.where(F.col("similarity") < SIMILARITY).join(home, "leader").where("component <> home")
-    almost = save(almost.select("leader", "doc_id").distinct(), "almost")
-    if almost.isEmpty():
-        return links.where("false")
-    covered = placed.where(F.col("similarity") >= SIMILARITY).select("leader", "doc_id").distinct()
-    beside = covered.join(almost.select("leader").distinct(), "leader", "left_semi")
-
-    def changed(rows: DataFrame, share: float) -> DataFrame:
-        """One row per changed shingle, for the given share of them; those that the leader lacks are rarer and come first."""
-        both = _with_shingles(rows.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")), sketches)
-        shingles = both.select("a", "b", F.size("other").alias("size"), F.concat(F.array_except("other", "one"), F.array_except("one", "other")).alias("changed"))
-        some = F.slice("changed", F.lit(1), F.size("changed") - F.floor(F.size("changed") * (1 - share)).cast("int"))
-        bits = sketches.select(F.col("doc_id").alias("b"), "parity")
-        return shingles.select("a", "b", "size", some.alias("changed")).join(bits, "b").select("a", "b", "size", "parity", F.explode("changed").alias("shingle"))
-
-    x, y = changed(beside, (1 + SPREAD) / 2).alias("x"), changed(almost, 1.0).alias("y")
-    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    may_link = apart <= SPREAD * (F.col("x.size") + F.col("y.size")) + 1e-6
-    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & may_link)
-    pairs = pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
-    return _compare(pairs, sketches).where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    placed = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = save(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("classes"))
+    mixed = placed.join(largest.where("classes > 1"), "bucket")
+    between = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")
+    pairs = mixed.alias("x").join(mixed.where("component <> largest").alias("y"), between)
+    return _near_pairs(pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct(), sketches)
 
 
 def classify(docs: DataFrame) -> DataFrame:
