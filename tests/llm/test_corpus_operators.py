@@ -148,6 +148,21 @@ def test_page_text_is_the_article():
     assert html_text.page_text(page) == "A & b one two three four"
 
 
+@pytest.mark.parametrize(
+    "around",
+    ["<div class='has-sidebar no-banner'>{}</div>", "<div class='sidebar'>{}</div>", "<form id=f>{}</form>", "<nav>menu{}", "<span class=ad>buy{}", "<ul><li class=ad>buy<li>{}</ul>"],
+)
+def test_an_article_stays_whatever_stands_around_it(around):
+    article = "<article><p class='share-price'>one two</p><form>mail</form><div class='ad'>buy<nav>more</div>three</article>"
+    teaser = "<aside><div class='related'><article>teaser</article></div></aside>"
+    assert html_text.page_text("<body>" + teaser + around.format(article + "<div class=comments><article>a much longer comment</article></div>")) == "one two three"
+
+
+def test_text_without_an_article_stays_in_a_form_and_beside_comments():
+    page = "<form><nav>menu</nav><p>The text of the page</p><select><option>x</select></form><div class=comments><article>a comment that is longer than the page</article></div>"
+    assert html_text.page_text(page) == "The text of the page"
+
+
 def test_pages_without_an_article_keep_what_is_unique_on_their_host(spark):
     shared = " ".join(f"menu{i}" for i in range(12))
     rows = [(i, "http://a.example/x", f"<div>{shared}</div><div>page{i} tells{i} something{i} else{i}</div>") for i in (1, 2)] + [(3, None, None), (4, "bad", "")]
