@@ -171,6 +171,18 @@ def test_pages_without_an_article_keep_what_is_unique_on_their_host(spark):
     assert got == {1: "page1 tells1 something1 else1", 2: "page2 tells2 something2 else2", 3: "", 4: ""}
 
 
+def test_copies_of_a_page_and_quoted_sentences_keep_their_text(spark):
+    # Made-up pages: one host has a page at three addresses only, the other a menu on all pages and a quote on two.
+    menu, quote, copied = (" ".join(f"{name}{i}" for i in range(12)) for name in ("menu", "quote", "copied"))
+    own = {i: f"page{i} tells{i}" + f" {quote}" * (i in (4, 5)) for i in range(4, 11)}
+    rows = [(i, f"http://copies.example/{i}", f"<p>{copied}</p>") for i in (1, 2, 3)]
+    rows += [(i, f"http://quotes.example/{i}", f"<div>{menu}</div><p>{text}</p>") for i, text in own.items()]
+    rows += [(i, f"http://quotes.example/{i}", f"<div>{menu}</div><p>{own[10]}</p>") for i in range(11, 20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got == dict.fromkeys((1, 2, 3), copied) | own | dict.fromkeys(range(11, 20), own[10])
+
+
 def test_quality_model_ranks_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet")
