@@ -6,6 +6,8 @@
    Jaccard similarity of their weighted shingles. A shingle stops as soon as its
    next arrival is later than all registers, so most send one or two.
 2. Banding puts documents that agree in a whole band of registers in one bucket.
+   A document that repeats a shingle also gets the bands of its plain set, since
+   that is what verification compares.
 3. Verification compares shingle sets with a few leaders of each bucket, not all
    pairs. What no leader covers goes on to another round with more leaders. Links
    that leaders hide are then sought between the classes that share a bucket.
@@ -82,6 +84,29 @@ def signatures(shingles: np.ndarray, document: np.ndarray, weights: np.ndarray,
     return winner.reshape(documents, registers)
 
 
+def band_keys(shingles: np.ndarray, document: np.ndarray, weights: np.ndarray, documents: int) -> np.ndarray:
+    """For every document, a key of each band of its registers."""
+    registers = signatures(shingles, document, weights, documents, BANDS * ROWS)
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], documents, 0)
+    for i in range(ROWS):
+        bands = mix(bands + registers[:, i::ROWS])
+    return bands
+
+
+def all_bands(shingles: np.ndarray, document: np.ndarray, weights: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of every document and their offsets: a second set, of weights of one, follows where a shingle repeats."""
+    repeats = np.zeros(documents, bool)
+    repeats[document[weights > 1]] = True
+    offsets = np.concatenate([[0], np.cumsum(BANDS * (1 + repeats))])
+    bands = np.empty(offsets[-1], np.uint64)
+    bands[offsets[:-1, None] + np.arange(BANDS)] = band_keys(shingles, document, weights, documents)
+    if repeats.any():
+        inside = repeats[document]
+        plain = band_keys(shingles[inside], (np.cumsum(repeats) - 1)[document[inside]], np.ones(inside.sum()), int(repeats.sum()))
+        bands[offsets[:-1][repeats][:, None] + BANDS + np.arange(BANDS)] = plain
+    return bands, offsets
+
+
 def parities(shingles: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
     """For every document, bits that tell whether an odd number of its shingles falls on them."""
     cell = document * PARITY_BITS + (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
@@ -96,10 +121,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = part.num_rows
         runs, document = shingle_hashes(codes, offsets, hashes)
         shingles, owner, weights = weigh(runs, document)
-        registers = signatures(shingles, owner, weights, n, BANDS * ROWS)
-        bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], n, 0)
-        for i in range(ROWS):
-            bands = mix(bands + registers[:, i::ROWS])
+        bands, ends = all_bands(shingles, owner, weights, n)
         # Two independent 64-bit sums over (place, word) tell sequences of words apart.
         place = np.arange(len(codes), dtype=np.uint64) - np.repeat(offsets[:-1], np.diff(offsets)).astype(np.uint64)
         keys = np.zeros((n, 2), np.uint64)
@@ -112,7 +134,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 part.column("doc_id"),
                 pa.array([k.tobytes() for k in keys], pa.binary()),
-                pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)),
+                pa.ListArray.from_arrays(ends.astype(np.int32), bands.view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(0, n * parts + 1, parts, dtype=np.int32), parities(shingles, owner, n)),
                 pa.ListArray.from_arrays(edges, (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             ],

@@ -33,3 +33,15 @@ def test_variants_around_the_threshold_keep_every_link(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     classes = {r.doc_id: r.class_id for r in near_copies.classify(docs).collect()}
     assert [classes[i] for i in range(len(texts))] == expected
+
+
+def test_a_text_that_repeats_a_passage_meets_its_plain_copy(spark):
+    # Made-up texts: each pair has nearly the same shingles, but one text holds a passage fifty times.
+    pick = random.Random(9)
+    texts = []
+    for pair in range(10):
+        words = [f"p{pair}w{pick.randrange(10**6)}" for _ in range(200)]
+        texts += [" ".join(words), " ".join(words[:20] * 49 + words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) >= near_copies.SIMILARITY for a, b in zip(texts[::2], texts[1::2], strict=True))
+    assert {r.doc_id: r.class_id for r in near_copies.classify(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
