@@ -1,10 +1,14 @@
-"""Quality rules: does a text look like running prose of a known language?
+"""Quality rules: does a text look like running prose?
 
 Every text is measured with built-in column functions only. Three base counts
 catch fragments and text that repeats itself. The rest are compared with what
 prose looks like: the share of each class of characters, and the share of each
 of a language's commonest words, both by Jensen-Shannon distance. Texts too
 short for a fair histogram are not held to it.
+
+There are common words of English, German, French and Spanish only. A text with
+few of them may be good prose of another language, so its words are not judged;
+nor are those of a text in one of the four that leaves its common words out.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ COMMON_WORDS = {
 }
 # Zipf's law: the word of rank r makes up about 0.1 / (r + 0.5) of running text.
 ZIPF_SHARE, ZIPF_SHIFT = 0.1, 0.5
+#: The common words make up about 0.3 of prose in their language; from this share on a text counts as being in it.
+TELLING_SHARE = 0.1
 # Shares of characters other than white space in prose: small or caseless letters, capitals, digits, punctuation, symbols.
 CHARACTER_SHARES = {"letters": 0.93, "capitals": 0.03, "digits": 0.01, "punctuation": 0.025, "symbols": 0.005}
 SPACE = r"\x20\x09-\x0D"
@@ -102,7 +108,8 @@ def with_verdict(
     reference = [ZIPF_SHARE / (rank + ZIPF_SHIFT) for rank in range(1, size + 1)]
     spoken = F.greatest(F.col("n_spoken"), F.lit(1))
     counts = [F.col("common_counts")[i] / spoken for i in range(size)]
-    rest = F.greatest(1 - F.expr("aggregate(common_counts, 0, (a, b) -> a + b)") / spoken, F.lit(0.0))
+    common = F.expr("aggregate(common_counts, 0, (a, b) -> a + b)") / spoken
+    rest = F.greatest(1 - common, F.lit(0.0))
     return (
         measured.withColumn("character_distance", _jensen_shannon(shares, list(CHARACTER_SHARES.values())))
         .withColumn("word_distance", _jensen_shannon([*counts, rest], [*reference, 1 - sum(reference)]))
@@ -111,7 +118,7 @@ def with_verdict(
             "kept",
             ~F.col("base_failed")
             & ((F.col("word_chars") < min_characters) | (F.col("character_distance") <= max_character_distance))
-            & ((F.col("n_spoken") < min_words) | (F.col("word_distance") <= max_word_distance)),
+            & ((F.col("n_spoken") < min_words) | (common < TELLING_SHARE) | (F.col("word_distance") <= max_word_distance)),
         )
     )
 

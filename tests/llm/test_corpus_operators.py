@@ -95,6 +95,18 @@ def test_quality_counts_match_plain_python(docs, texts):
         assert not (r.base_failed and r.kept)
 
 
+def test_long_prose_of_other_languages_is_kept(spark):
+    # Made-up texts: random words of Russian, Greek and Finnish, and nonsense with a common English word at every second place.
+    pick = random.Random(4)
+    russian = "и в не на что он как это река камень идёт медленно зелёный свет под небом дом старый вода человек".split()
+    greek = "και το να της η που με για ποτάμι πέτρα αργά πράσινο φως κάτω ουρανός σπίτι παλιό νερό άνθρωπος δρόμος".split()
+    finnish = "ja on ei se että hän oli joki kivi kulkee hitaasti vihreä valo alla taivas talo vanha vesi ihminen tie".split()
+    texts = [" ".join(pick.choice(words) for _ in range(300)) + "." for words in (russian, greek, finnish)]
+    texts.append(" ".join(f"the {pick.choice(finnish)}" for _ in range(150)) + ".")
+    judged = quality_rules.judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.base_failed, r.kept) for r in judged.collect()} == {0: (False, True), 1: (False, True), 2: (False, True), 3: (False, False)}
+
+
 def test_forced_boundary_encoding_equals_the_library(docs, texts):
     path = bpe.tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
