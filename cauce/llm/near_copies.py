@@ -169,6 +169,8 @@ def verified_links(sketches: DataFrame) -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     bounds = sketches.select("doc_id", "parity", F.size("shingles").alias("size"))
     members = waiting = save(members.join(crowded, "bucket").join(bounds, "doc_id"), "buckets")
+    # Most documents are alone in all their buckets; the rounds below shuffle the sets of the others only.
+    sketches = save(sketches.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
     links, leaders = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false"), 1
     while not waiting.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
