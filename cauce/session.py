@@ -31,6 +31,11 @@ def build_session(master: str | None = None, app_name: str = "cauce", conf: dict
     return builder.getOrCreate()
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT parse JSON objects that repeat a key, as other JSON readers do; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
