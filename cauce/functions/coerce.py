@@ -16,6 +16,8 @@ OUTER_SPACE = r"(?U)^\s+|\s+$"
 # Exactly yyyy-MM-ddTHH:mm:ss.
 ISO_SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ISO_SECONDS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
+# A date, then maybe a time after "T" or a space, maybe with seconds and a fraction, and then maybe an offset.
+INSTANT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?) ?(?:(Z)|([+-][0-9]{2}):?([0-9]{2}))?)?$"
 
 
 def strip_outer_space(col: Column) -> Column:
@@ -32,6 +34,12 @@ def number_from_text(col: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
+def decimal_from_text(col: Column) -> Column:
+    """Like :func:`number_from_text`, but exact: 20 digits before the point and 18 after it."""
+    text = strip_outer_space(col)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
+
+
 def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
@@ -53,6 +61,19 @@ def timestamp_from_iso_seconds(col: Column) -> Column:
     return F.when(col.rlike(ISO_SECONDS_TEXT), F.try_to_timestamp(col, F.lit(ISO_SECONDS_PATTERN)))
 
 
+def instant_from_text(col: Column) -> Column:
+    """Text of a point in time, in any common ISO form, to a timestamp; anything else null, never an error.
+
+    A space may stand for the "T", and seconds, fraction, or the whole time of day may
+    be missing. Text without an offset is UTC, whatever the session's zone.
+    """
+    text = strip_outer_space(col)
+    day, time, hours, minutes = (F.regexp_extract(text, INSTANT_TEXT, i) for i in (1, 2, 4, 5))
+    clock = F.when(time == "", F.lit("00:00:00")).when(F.char_length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time)
+    offset = F.when(hours == "", F.lit("Z")).otherwise(F.concat(hours, F.lit(":"), minutes))
+    return F.when(text.rlike(INSTANT_TEXT), F.concat(day, F.lit("T"), clock, offset).try_cast("timestamp"))
+
+
 def normalise_label(col: Column) -> Column:
     """Outer white space removed and lower-cased by Unicode rules; accents and inner spaces kept."""
     return F.lower(strip_outer_space(col))

@@ -13,10 +13,13 @@ def _rate(label: str = "is_fraud") -> Column:
 
 
 def daily_fraud_rate(payments: DataFrame, ts: str = "event_ts", label: str = "is_fraud") -> DataFrame:
-    """Rows and fraud rate per UTC calendar day; rows without a time are left out."""
+    """Rows and fraud rate per UTC calendar day; rows without a time are left out.
+
+    Empty when the table lacks ``ts``; without ``label`` the rate is the day's number of rows.
+    """
     if ts not in payments.columns:
         return payments.sparkSession.createDataFrame([], "day date, n bigint, fraud_rate double")
-    rate = _rate(label) if label in payments.columns else F.lit(None).cast("double")
+    rate = _rate(label) if label in payments.columns else F.count(F.lit(1)).cast("double")
     return (
         payments.where(F.col(ts).isNotNull())
         .groupBy(F.to_date(ts).alias("day"))
@@ -38,21 +41,22 @@ def top_rate_by_dimension(
     aggregate, so the table is scanned once; map-side partial aggregation absorbs
     hot values. The per-dimension top-n runs as a group-limited window that keeps
     only ``top_n`` rows per dimension before its shuffle. Missing dimensions are skipped;
-    without ``measure`` the mean is null.
+    without ``measure`` the mean is the number of rows, and without ``label`` there is nothing to rank.
     """
     present = [d for d in dimensions if d in payments.columns]
-    if not present:
+    if not present or label not in payments.columns:
         return payments.sparkSession.createDataFrame(
             [], "dimension string, value string, rank int, n bigint, fraud_rate double, amount_mean double"
         )
     pairs = ", ".join(f"'{d}', CAST(`{d}` AS STRING)" for d in present)
-    amount = F.col(measure) if measure in payments.columns else F.lit(None).cast("double")
+    amount = F.col(measure) if measure in payments.columns else F.lit(None)
+    mean = F.avg("_x") if measure in payments.columns else F.count(F.lit(1)).cast("double")
     long = payments.select(
         F.expr(f"stack({len(present)}, {pairs}) AS (dimension, value)"), F.col(label).alias("_y"), amount.alias("_x")
     ).where(F.col("value").isNotNull())
     groups = (
         long.groupBy("dimension", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("_y").cast("double")).alias("fraud_rate"), F.avg("_x").alias("amount_mean"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("_y").cast("double")).alias("fraud_rate"), mean.alias("amount_mean"))
         .where(F.col("n") >= min_count)
     )
     order = Window.partitionBy("dimension").orderBy(F.col("fraud_rate").desc(), F.col("value").asc())
@@ -63,6 +67,17 @@ def top_rate_by_dimension(
     )
 
 
+def daily_and_category_cuts(payments: DataFrame, min_count: int = 100, top_n: int = 15) -> DataFrame:
+    """The daily series (dimension 'day') and the category cuts in one table: dimension, value, n, fraud_rate, amount_mean.
+
+    Works on payments that lack a column: each part falls back or is left out.
+    """
+    daily = daily_fraud_rate(payments).select(
+        F.lit("day").alias("dimension"), F.date_format("day", "yyyy-MM-dd").alias("value"), "n", "fraud_rate", F.lit(None).cast("double").alias("amount_mean")
+    )
+    return daily.unionByName(top_rate_by_dimension(payments, min_count=min_count, top_n=top_n).drop("rank"))
+
+
 def top_rate_by_key(payments: DataFrame, key: str, min_count: int, top_n: int, label: str = "is_fraud") -> DataFrame:
     """Key values with the highest fraud rate among those with at least ``min_count`` rows; null keys left out.
 

@@ -51,6 +51,21 @@ def review_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("severidad", level).where(F.col("severidad").isin(*REVIEW_SEVERITIES))
 
 
+def alert_assessments(alerts: DataFrame, events: DataFrame, kind: str = "riesgo_evaluado") -> DataFrame:
+    """One row per high or critical alert with its first formal assessment, if any, and how long that took.
+
+    An assessment is an event of ``kind`` that refers to the alert and is no earlier.
+    Only its earliest time counts, so repeated events and copies of log rows change nothing.
+    ``wait_seconds`` are whole seconds.
+    """
+    due = review_alerts(alerts).select("alert_id", "severidad", "sprint_key", "created_at")
+    logged = events.where(F.col("tipo") == F.lit(kind)).select(F.col("referencia_id").alias("_ref"), "logged_at")
+    joined = due.join(logged, (F.col("alert_id") == F.col("_ref")) & (F.col("logged_at") >= F.col("created_at")), "left")
+    first = joined.groupBy(*due.columns).agg(F.min("logged_at").alias("assessed_at"))
+    waited = F.floor((F.unix_micros("assessed_at") - F.unix_micros("created_at")) / F.lit(1_000_000)).cast("long")
+    return first.withColumn("wait_seconds", waited)
+
+
 def _key_complete(key: tuple[str, ...]) -> Column:
     cond = F.lit(True)
     for c in key:

@@ -23,26 +23,19 @@ def normalise_payments(raw: DataFrame) -> DataFrame:
 
     amount: strict decimal text to double (junk, blanks, 'NaN' to null);
     tx_count_window: double; risk_score: NaN to null; is_fraud: bytes to boolean,
-    unknown counted as false. A missing column is carried as null so that
-    later steps can test for it.
+    unknown counted as false. A column that the table lacks is lacking in the
+    result too: that is not the same as a column of nulls, and later steps fall back.
     """
-    cols = set(raw.columns)
-
-    def col_or_null(name: str, dtype: str):
-        return F.col(name) if name in cols else F.lit(None).cast(dtype)
-
-    return raw.select(
-        col_or_null("event_id", "bigint").alias("event_id"),
-        col_or_null("event_ts", "timestamp").alias("event_ts"),
-        col_or_null("user_id", "bigint").alias("user_id"),
-        *[col_or_null(c, "string").alias(c) for c in ("merchant_id", "payment_method", "currency", "device_id", "ip_address")],
-        number_from_text(col_or_null("amount", "string")).alias("amount"),
-        col_or_null("tx_count_window", "bigint").cast("double").alias("tx_count_window"),
-        nan_to_null(col_or_null("risk_score", "double").cast("double")).alias("risk_score"),
-        flag_from_bytes(col_or_null("is_fraud", "binary").cast("binary")).alias("is_fraud"),
-        col_or_null("fraud_reason", "string").alias("fraud_reason"),
-        col_or_null("status", "string").alias("status"),
-    )
+    typed = {c: F.col(c) for c in PAYMENT_COLUMNS} | {
+        "event_id": F.col("event_id").cast("bigint"),
+        "event_ts": F.col("event_ts").cast("timestamp"),
+        "user_id": F.col("user_id").cast("bigint"),
+        "amount": number_from_text(F.col("amount").cast("string")),
+        "tx_count_window": F.col("tx_count_window").cast("double"),
+        "risk_score": nan_to_null(F.col("risk_score").cast("double")),
+        "is_fraud": flag_from_bytes(F.col("is_fraud").cast("binary")),
+    }
+    return raw.select(*[typed[c].alias(c) for c in PAYMENT_COLUMNS if c in raw.columns])
 
 
 def time_features(payments: DataFrame, ts: str = "event_ts") -> DataFrame:

@@ -80,6 +80,24 @@ FROM risk_alerts WHERE {_NORMALISED_SEVERITY_SQL} IN ({_quoted(gov.REVIEW_SEVERI
 """
 
 
+def risk_alert_assessments(spark: SparkSession, base: str, unassessed_out: str | None = None) -> DataFrame:
+    """First assessment of every high or critical alert; those without one are also written to a table of their own."""
+    found = gov.alert_assessments(read_table(spark, base, "risk_alerts"), read_table(spark, base, "agent_events"))
+    unassessed_out = unassessed_out or default_output(spark, "alerts_unassessed")
+    found.where("assessed_at IS NULL").write.mode("errorifexists").parquet(unassessed_out)
+    report("risk_alert_assessments", unassessed=unassessed_out)
+    return found
+
+
+RISK_ALERT_ASSESSMENTS_SQL = f"""
+SELECT *, (epoch_us(assessed_at) - epoch_us(created_at)) // 1000000 AS wait_seconds FROM (
+  SELECT a.alert_id, a.severidad, a.sprint_key, a.created_at, min(e.logged_at) AS assessed_at
+  FROM ({ALERT_SEVERITY_ROUTING_SQL}) a
+  LEFT JOIN agent_events e ON e.referencia_id = a.alert_id AND e.tipo = 'riesgo_evaluado' AND e.logged_at >= a.created_at
+  GROUP BY a.alert_id, a.severidad, a.sprint_key, a.created_at)
+"""
+
+
 # ---------------------------------------------------------------- agent log
 
 def agent_event_first_per_key(spark: SparkSession, base: str) -> DataFrame:
