@@ -15,9 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.operators.messages import readings_as_messages
-from cauce.operators.sensors import first_rows
-from cauce.plans import message_jobs
-from cauce.plans.common import report
+from cauce.plans import message_jobs, sensor_jobs
 from cauce.session import build_session
 from cauce.sources.jdbc import read_jdbc, with_url_flags
 from cauce.sources.kafka import read_topic, records_of, write_topic
@@ -40,9 +38,7 @@ def sensor_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def preview_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = sensor_rows(spark, args)
-    report("preview-table", rows=rows.count(), schema=rows.schema.simpleString())
-    first_rows(rows, args.rows).show(args.rows, truncate=False)
+    sensor_jobs.sensor_table_preview_from(sensor_rows(spark, args), args.rows).show(args.rows, truncate=False)
 
 
 def table_to_kafka(spark: SparkSession, args: argparse.Namespace) -> None:
