@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -37,8 +39,10 @@ MAGIC = b"tokens01"
 END_ID = 2
 SLICE_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
-#: Documents that the dictionary is trained on; it changes the size of the files only.
-SAMPLE_DOCUMENTS = 1000
+#: The dictionary is trained on the short ones, which profit most, of so many documents; that changes the size of the files only.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1000, 10_000
+#: Parts of words whose ids a worker remembers from one slice to the next.
+KNOWN_PARTS = 500_000
 INDEX = "doc_id long, file string, place long, size int, n_tokens long, start_in_file long"
 #: White space that belongs to no single word: two in a row, or at an end of the text.
 LOOSE_SPACE = r"[\s\v\pZ\x{85}\x{1c}-\x{1f}]{2}|^[\s\v\pZ\x{85}\x{1c}-\x{1f}]|[\s\v\pZ\x{85}\x{1c}-\x{1f}]$|\x02"
@@ -53,6 +57,21 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+_known: dict[str, dict[str, bytes]] = {}
+
+
+def part_ids(parts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all parts and their offsets; most parts were in earlier texts and are looked up."""
+    known = _known.setdefault(path, {})
+    if len(known) > KNOWN_PARTS:
+        known.clear()
+    new = [p for p in parts if p not in known]
+    for part, found in zip(new, _tokenizer(path).encode_batch_fast(new, add_special_tokens=False), strict=True):
+        known[part] = array("I", found.ids).tobytes()
+    ids = [known[p] for p in parts]
+    return np.frombuffer(b"".join(ids), np.uint32), np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
+
+
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts and their offsets, each distinct word encoded once.
 
@@ -67,8 +86,9 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     lists = pc.split_pattern(marked, "\x02")
     coded = lists.flatten().dictionary_encode()
     parts = WordParts(coded.dictionary, lower=False)
-    known = strings(pa.concat_arrays([parts.stems, parts.tails])) + parts.others.to_pylist()
-    words, bounds = parts.join(*flat([e.ids for e in tokenizer.encode_batch_fast(known, add_special_tokens=False)]))
+    plain, plain_ends = part_ids(strings(pa.concat_arrays([parts.stems, parts.tails])), path)
+    others, other_ends = flat([e.ids for e in tokenizer.encode_batch_fast(parts.others.to_pylist(), add_special_tokens=False)])
+    words, bounds = parts.join(np.concatenate([plain, others]), np.concatenate([plain_ends, plain_ends[-1] + other_ends[1:]]))
     ids, ends = gather(words, bounds, coded.indices.to_numpy())
     list_offsets = lists.offsets.to_numpy()
     ends = ends[list_offsets - list_offsets[0]]
@@ -85,9 +105,17 @@ def documents_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
         yield np.append(ids[a:b], END_ID).astype("<u4")
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path there; Spark's names of S3 mean S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def train_dictionary(docs: DataFrame, path: str) -> bytes:
     """Train on the ids of a bounded sample; a few short documents serve as the dictionary themselves."""
-    sample = docs.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).toArrow()["text"].combine_chunks()
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
+    short = docs.join(F.broadcast(picked), "doc_id", "left_semi").where(F.char_length("text") <= SAMPLE_CHARACTERS)
+    texts = short.select("text").limit(SAMPLE_DOCUMENTS)
+    sample = texts.toArrow()["text"].combine_chunks()
     samples = [ids.tobytes() for ids in documents_ids(sample, path)] if len(sample) else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -102,7 +130,7 @@ def write_tokens(docs: DataFrame, folder: str, path: str) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     dictionary = train_dictionary(texts, path)
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     store.create_dir(root, recursive=True)
     with store.open_output_stream(f"{root}/dictionary") as out:
         out.write(dictionary)
@@ -111,7 +139,7 @@ def write_tokens(docs: DataFrame, folder: str, path: str) -> DataFrame:
         shared = zstandard.ZstdCompressionDict(dictionary)
         shared.precompute_compress(level=3)  # else every document digests the dictionary anew
         compressor = zstandard.ZstdCompressor(dict_data=shared)
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         name, start, out = f"{uuid.uuid4().hex}.tokens", 0, None
         try:
             for part in text_slices(batches, "text", SLICE_BYTES):
@@ -143,7 +171,7 @@ class TokenFile:
     """Reads single documents of one file."""
 
     def __init__(self, folder: str, name: str):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         with store.open_input_stream(f"{root}/dictionary") as source:
             dictionary = source.read()
         self.file = store.open_input_file(f"{root}/{name}")
