@@ -40,3 +40,34 @@ def test_matches_sql(spark, data_root, job, sql, folder):
     base = os.path.join(data_root, folder)
     result = job(spark, base)
     assert_same(result, duck(base, sql), rtol=1e-7, atol=1e-9)
+
+
+def test_event_dedupe_keeps_the_latest_stage_of_each_event(spark, data_root):
+    base = f"{data_root}/odd"
+    kept = pj.payments_event_dedupe(spark, base).toPandas()
+    stage = {"pending": 0, "approved": 1, "declined": 1, "refunded": 2, "chargeback": 2}
+    versions = duck(base, "SELECT event_id, status FROM payments")
+    latest = versions.assign(stage=versions.status.map(stage).fillna(-1)).groupby("event_id").stage.max()
+    assert kept.event_id.is_unique and len(kept) == len(latest)
+    assert (kept.set_index("event_id").status.map(stage).fillna(-1) == latest.loc[kept.event_id]).all()
+
+
+def test_approximate_percentiles_are_near_the_exact_ones(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    near, exact = pj.payments_approx_percentiles(spark, base).toPandas(), pj.payments_numeric_describe(spark, base).toPandas()
+    shared = [c for c in near.columns if c in exact.columns and c.startswith("p")]
+    joined = near.merge(exact, on="column", suffixes=("", "_exact"))
+    assert shared and len(joined) == len(near) == 3
+    for c in shared:
+        assert (abs(joined[c] - joined[f"{c}_exact"]) <= 0.02 * joined[f"{c}_exact"].abs() + 1e-3).all()
+
+
+def test_schema_preview_shows_typed_rows(spark, data_root, capsys):
+    preview = pj.payments_schema_preview(spark, f"{data_root}/odd")
+    assert 0 < preview.count() and "is_fraud" in capsys.readouterr().out
+
+
+def test_stratified_split_keeps_the_fraud_share(spark, data_root):
+    split = pj.stratified_split(spark, f"{data_root}/sf0.01").toPandas()
+    parts = split.groupby("split").is_fraud.agg(["size", "mean"])
+    assert parts["size"]["test"] == -(-len(split) // 5) and abs(parts["mean"]["test"] - parts["mean"]["train"]) < 1e-3
