@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cauce.operators import profile, sensors
+from cauce.operators import outliers, profile, sensors
 from cauce.plans.common import report
 from cauce.sources.tables import read_table
 
@@ -127,3 +127,21 @@ l AS (SELECT device, fecha, lag(fecha) OVER (PARTITION BY device ORDER BY fecha)
 SELECT device, prev AS gap_start, fecha AS gap_end, (epoch_us(fecha) - epoch_us(prev)) / 60000000.0 AS gap_minutes
 FROM l WHERE prev IS NOT NULL AND epoch_us(fecha) - epoch_us(prev) > CAST(3600 AS BIGINT) * 1000000
 """
+
+
+def sensor_outlier_readings(spark: SparkSession, base: str, k: float = 3) -> DataFrame:
+    """Readings more than ``k`` quartile distances outside the middle half of their device's values."""
+    return outliers.outlier_readings(_readings(spark, base), k)
+
+
+# Values times 400 are whole numbers whose quartiles are whole as well, so doubles hold the limits exactly.
+SENSOR_OUTLIER_READINGS_SQL = f"""
+WITH r AS (SELECT id, {NORMALISED_DEVICE_SQL} AS device, fecha, temperatura, humedad FROM sensor_readings WHERE dispositivo IS NOT NULL),
+v AS (SELECT id, 'temperatura' AS measure, device, fecha, temperatura AS value FROM r WHERE temperatura IS NOT NULL
+  UNION ALL SELECT id, 'humedad', device, fecha, humedad FROM r WHERE humedad IS NOT NULL),
+q AS (SELECT device, measure, quantile_cont(CAST(CAST(value AS DECIMAL(18, 2)) * 400 AS DOUBLE), 0.25) AS q1,
+  quantile_cont(CAST(CAST(value AS DECIMAL(18, 2)) * 400 AS DOUBLE), 0.75) AS q3 FROM v GROUP BY ALL)
+SELECT id, measure, device, fecha, value, (q1 - 3 * (q3 - q1)) / 400 AS lower, (q3 + 3 * (q3 - q1)) / 400 AS upper
+FROM v JOIN q USING (device, measure)
+WHERE CAST(value AS DECIMAL(18, 2)) * 400 < q1 - 3 * (q3 - q1) OR CAST(value AS DECIMAL(18, 2)) * 400 > q3 + 3 * (q3 - q1)
+"""
