@@ -4,8 +4,9 @@ Bounded-space online best fit: a fixed number of sequences is open at a time. A
 bitset with one bit per amount of free space finds the tightest open sequence a
 piece fits in; when too many are open, the fullest closes first.
 
-Pieces are dealt at random into groups of bounded size, each packed by one task
-in order of falling length, so that short pieces fill what long ones leave.
+Pieces are dealt at random into groups of bounded size, each packed by one task. They
+arrive in short blocks, the longest of a block first, so that short pieces fill what
+long ones leave; what a block leaves stays open for the next ones.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from cauce.llm.bpe import SLICE_BYTES, encoder, tokenizer_file
 from cauce.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
-OPEN_SEQUENCES = 4096
+OPEN_SEQUENCES = 1024
+#: Pieces that arrive in order of length; no more than may be open, so that a block closes nothing of its own.
+BLOCK_PIECES = 1024
 GROUP_PIECES = 8192
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -107,7 +110,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_limit: int = O
 
     groups = max(1, -(-pieces.count() // group_pieces))
     names = [f"`{c}`" for c in pieces.columns]
-    dealt = pieces.repartition(groups, F.xxhash64(*names)).sortWithinPartitions(F.desc("length"), *names)
+    block = F.pmod(F.xxhash64(*names, F.lit(1)), F.lit(max(1, group_pieces // BLOCK_PIECES)))
+    dealt = pieces.repartition(groups, F.xxhash64(*names)).sortWithinPartitions(block, F.desc("length"), *names)
     return dealt.mapInArrow(run, pieces.schema.add("sequence_id", "long").add("offset", "long"))
 
 

@@ -126,8 +126,14 @@ def test_token_files_give_back_what_the_library_encodes(spark, docs, texts):
         start += len(ids)
 
 
-def test_packing_leaves_no_gaps_and_loses_nothing(docs):
-    rows = packing.pack_documents(docs, bpe.tokenizer_file("word_bpe_49k.json")).toPandas().sort_values(["sequence_id", "offset"])
+def test_packing_leaves_no_gaps_and_loses_nothing(docs, texts):
+    path = bpe.tokenizer_file("word_bpe_49k.json")
+    rows = packing.pack_documents(docs, path).toPandas().sort_values(["sequence_id", "offset"])
+    library, expected = Tokenizer.from_file(path), []
+    for i, text in texts.items():
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected += [(i, piece, at, len(ids[at : at + 2048]), zlib.crc32(ids[at : at + 2048].tobytes())) for piece, at in enumerate(range(0, len(ids), 2048))]
+    assert sorted(rows[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False, name=None)) == expected
     ends = (rows.offset + rows.length).groupby(rows.sequence_id).shift(fill_value=0)
     assert (rows.offset == ends).all() and (rows.offset + rows.length).max() <= 2048
     assert rows.sequence_id.nunique() == -(-rows.length.sum() // 2048)
@@ -139,6 +145,14 @@ def test_bounded_best_fit_closes_the_fullest():
     assert [fit.place(n)[0] for n in (9, 6, 7, 1)] == [0, 1, 2, 2]  # sequence 0 was the fullest of three and closed
 
 
+def test_few_open_sequences_cost_little_space(spark):
+    # Made-up lengths: 20,000 pieces, so every group closes most of its sequences on the way.
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "1 + pmod(xxhash64(id), 1200) AS length")
+    rows = packing.pack(pieces).toPandas()
+    assert (rows.groupby("sequence_id").length.sum() <= 2048).all() and not rows.duplicated(["sequence_id", "offset"]).any()
+    assert len(rows) == 20_000 and rows.sequence_id.nunique() <= 1.01 * rows.length.sum() / 2048
+
+
 def test_token_counts_match_a_search_over_all_segmentations():
     scores = {"▁": -2.0, "▁a": -1.0, "ab": -1.5, "b": -1.2, "a": -1.1, "abb": -2.2}
 
