@@ -299,8 +299,12 @@ FROM p WHERE event_ts IS NOT NULL
 
 
 def with_temporal_split(typed: DataFrame) -> DataFrame:
-    """Typed payments plus 'split': the earliest 80 % by (time nulls first, event_id, status) train."""
-    return splits.temporal_split(typed, time_order(), F.unix_micros("event_ts"))
+    """Typed payments plus 'split': the earliest 80 % by (time nulls first, event_id, status) train.
+
+    Payments without a time are spread by their event_id, below every time there is.
+    """
+    untimed = F.least(F.col("event_id").cast("double"), F.lit(4e18)) - F.lit(5e18)
+    return splits.temporal_split(typed, time_order(), F.coalesce(F.unix_micros("event_ts").cast("double"), untimed))
 
 
 def temporal_train_test_split(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.operators.messages import readings_as_messages
-from cauce.plans import message_jobs, sensor_jobs
+from cauce.plans import lake_jobs, message_jobs, sensor_jobs
 from cauce.session import build_session
 from cauce.sources.jdbc import read_jdbc, with_url_flags
 from cauce.sources.kafka import read_topic, records_of, write_topic
@@ -57,12 +57,29 @@ def preview_landed(spark: SparkSession, args: argparse.Namespace) -> None:
     message_jobs.landed_parquet_preview(spark, args.bucket, f"raw/kafka/{args.topic}", args.rows).show(args.rows, truncate=False)
 
 
+def copy_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake_jobs.sensor_table_to_lake(sensor_rows(spark, args), args.lake)
+
+
+def audit_copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    found = lake_jobs.sensor_copy_audit(sensor_rows(spark, args), args.lake)
+    found.groupBy("problem").count().orderBy("problem").show()
+    found.orderBy("id", "problem").show(args.rows, truncate=False)
+
+
+def compact_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    message_jobs.raw_landing_compaction(spark, args.landing)
+
+
 JOBS = {
     "preview-table": (preview_table, "show the first rows of the sensor table, its schema and its row count"),
     "table-to-kafka": (table_to_kafka, "send the first rows of the sensor table to a topic"),
     "kafka-to-csv": (kafka_to_csv, "export a topic as one CSV file"),
     "land-raw": (land_raw, "append a topic to its raw folder"),
     "preview-landed": (preview_landed, "show rows of a raw folder, its schema and its row count"),
+    "copy-table": (copy_table, "append the new rows of the sensor table to its lake copy"),
+    "audit-copy": (audit_copy, "count what the lake copy lacks, repeats or changed, and show the first cases"),
+    "compact-landing": (compact_landing, "merge the small files of an incremental landing"),
 }
 #: What each job cannot do without; several names in one entry are alternatives.
 NEEDS = {
@@ -71,6 +88,9 @@ NEEDS = {
     "kafka-to-csv": [("tables", "bootstrap_servers"), ("output",)],
     "land-raw": [("tables", "bootstrap_servers"), ("bucket",)],
     "preview-landed": [("bucket",)],
+    "copy-table": [("tables", "jdbc_url"), ("lake",)],
+    "audit-copy": [("tables", "jdbc_url"), ("lake",)],
+    "compact-landing": [("landing",)],
 }
 
 
@@ -87,6 +107,8 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
         job.add_argument("--topic", default=message_jobs.DEFAULT_TOPIC)
         job.add_argument("--bucket", help="folder above the raw folders")
         job.add_argument("--output", help="the CSV file")
+        job.add_argument("--lake", help="folder of the table's copy in the lake")
+        job.add_argument("--landing", help="folder of an incremental landing")
         job.add_argument("--rows", type=int, default=10)
     args = parser.parse_args(argv)
     for choices in NEEDS[args.job]:

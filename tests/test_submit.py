@@ -27,6 +27,16 @@ def test_landing_preview_and_export_run_by_name(data_root, tmp_path):
     assert _run("preview-table", "--tables", base).returncode == 0
 
 
+def test_a_copy_is_audited_by_name(data_root, tmp_path):
+    base, lake = os.path.join(data_root, "odd"), str(tmp_path / "lake")
+    rows = duck(base, "SELECT count(*) AS n FROM sensor_readings")["n"][0]
+    missing = _run("audit-copy", "--tables", base, "--lake", lake)
+    assert missing.returncode == 0 and f"|missing|{rows:5d}|" in missing.stdout
+    assert _run("copy-table", "--tables", base, "--lake", lake).returncode == 0
+    agreed = _run("audit-copy", "--tables", base, "--lake", lake)
+    assert agreed.returncode == 0 and "missing" not in agreed.stdout
+
+
 def test_a_failed_job_exits_with_an_error(tmp_path):
     assert _run("preview-landed", "--bucket", str(tmp_path)).returncode != 0
 
