@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators.messages import latest_per_device, latest_readings, raw_readings
+from cauce.session import materialize
 from cauce.sources.commits import ReplacedTable, commit, find_commit, read_last
 from cauce.sources.kafka import ENVELOPE
 from cauce.streaming.offsets import RANGES, merge_ranges, offset_ranges, outside
@@ -92,11 +93,13 @@ def land_available(envelope_stream: DataFrame, topic: str, target: str, checkpoi
     def land(batch: DataFrame, key: str) -> None:
         records = batch.where(F.col("topic") == F.lit(topic))
         seen = read_last(batch.sparkSession, target, RANGES, "ranges")
-        ranges = offset_ranges(records)
+        ranges = materialize(offset_ranges(records))
         distinct = ranges.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
         if distinct < records.count():  # files of one batch overlap
             records = records.dropDuplicates(["topic", "partition", "offset"])
-        commit(landed_rows(outside(records, seen), topic), target, key, {"ranges": merge_ranges(seen.unionByName(ranges)).coalesce(1)})
+        # Parsing the values takes longest. A batch may lie in one file, so its records are dealt out first.
+        new = outside(records, seen).repartition("partition", "offset")
+        commit(landed_rows(new, topic), target, key, {"ranges": merge_ranges(seen.unionByName(ranges)).coalesce(1)})
 
     return process_available(envelope_stream, checkpoint, target, land)
 

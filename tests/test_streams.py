@@ -69,6 +69,16 @@ def test_a_batch_that_was_written_before_the_checkpoint_knew_is_not_repeated(spa
     assert_same(landed.select("topic", "partition", "offset"), duck(base, LANDED_SQL + ' AND "offset" % 3 <> 1'))
 
 
+def test_records_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    # Made-up records with long names, all in one file.
+    value = "CAST(concat('{\"id\": ', id, ', \"dispositivo\": \"', sha2(CAST(id AS STRING), 512), '\"}') AS BINARY)"
+    records = spark.range(40_000).selectExpr("CAST(NULL AS BINARY) key", f"{value} value", "'sensores' topic", "0 partition", "id offset", "timestamp'2025-01-01' timestamp", "0 timestampType")
+    records.coalesce(1).write.parquet(f"{scratch}/topic")
+    landed = mj.incremental_raw_landing_from(landing.envelope_file_stream(spark, f"{scratch}/topic"), f"{scratch}/landed", f"{scratch}/checkpoint")
+    assert landed.selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT dispositivo)").first()[:] == (40_000, 40_000, 40_000)
+    assert len(landed.inputFiles()) > 1
+
+
 def test_seen_offsets_are_kept_as_ranges(spark):
     rows = [("t", p, o) for p in (0, 1) for o in range(500) if o != 250] + [("t", 1, 250), ("t", 1, 250)]
     records = spark.createDataFrame(rows, "topic string, partition int, offset long")
