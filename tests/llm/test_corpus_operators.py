@@ -209,6 +209,32 @@ def test_copies_of_a_page_and_quoted_sentences_keep_their_text(spark):
     assert got == dict.fromkeys((1, 2, 3), copied) | own | dict.fromkeys(range(11, 20), own[10])
 
 
+def test_suffix_order_matches_sorting_all_suffixes():
+    pick = np.random.default_rng(5)
+    codes, offsets = pick.integers(0, 2, 600), np.array([0, 0, 5, 250, 251, 600])
+    ranks = html_text.suffix_ranks(codes, offsets)
+    starts = {i: tuple(codes[i : i + 8]) for i in range(593)}
+    shared = {i for i in starts if list(starts.values()).count(starts[i]) > 1 and i + 8 <= min(end for end in offsets if end > i)}
+    assert set(np.flatnonzero(ranks >= 0)) == shared
+    in_order = sorted(shared, key=lambda i: starts[i])
+    assert all((ranks[i] < ranks[j]) == (starts[i] < starts[j]) for i, j in zip(in_order, in_order[1:], strict=False))
+
+
+@pytest.mark.parametrize("group_pages", [200, 10])
+def test_runs_of_the_host_are_found_on_pages_with_an_article_too(spark, monkeypatch, group_pages):
+    # Made-up pages: all of a host have one menu, one request to subscribe and one paragraph; every page has a quote of its own.
+    monkeypatch.setattr(html_text, "GROUP_BYTES", 100)
+    monkeypatch.setattr(html_text, "GROUP_PAGES", group_pages)
+    menu, request, paragraph = (" ".join(f"{name}{i}" for i in range(10)) for name in ("menu", "subscribe", "law"))
+    quotes, own = ({i: " ".join(f"{name}{i}x{k}" for k in range(n)) for i in range(40)} for name, n in (("quote", 9), ("own", 30)))
+    rows = [
+        (i, f"http://news.example/{i}", f"<nav>{menu}</nav><article><p>{paragraph}<p>{own[i]}<div class=newsletter-box>{request}</div><p class=share-price>{quotes[i]}</p><p>end{i}</article>")
+        for i in range(40)
+    ]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: (r.text, r.n_shared) for r in got} == {i: (f"{paragraph} {own[i]} {quotes[i]} end{i}", 30) for i in range(40)}
+
+
 def test_quality_model_ranks_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet")
